@@ -65,19 +65,19 @@ def ordered_prefix(df: DataFrame, by: Sequence[str], order: Sequence[str | Colum
     ranged = ranged.checkpoint(eager=True)
 
     slices = ranged.groupBy(_PID, *by).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sums])
+        F.count(F.lit(1)).alias("_slice_n"), *[F.sum(c).alias(f"_s_{c}") for c in sums])
     before = (Window.partitionBy(*by).orderBy(_PID)
               .rowsBetween(Window.unboundedPreceding, -1)) if by else \
         Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by) if by else Window.partitionBy()
-    slice_cols = {"_off_n": F.coalesce(F.sum("_n").over(before), F.lit(0))}
+    slice_cols = {"_off_n": F.coalesce(F.sum("_slice_n").over(before), F.lit(0))}
     for c in sums:
         slice_cols[f"_off_{c}"] = F.sum(f"_s_{c}").over(before)
         if totals:
             slice_cols[f"total_{c}"] = F.sum(f"_s_{c}").over(whole)
     if group_size:
-        slice_cols[group_size] = F.sum("_n").over(whole)
-    slices = slices.withColumns(slice_cols).drop("_n", *[f"_s_{c}" for c in sums])
+        slice_cols[group_size] = F.sum("_slice_n").over(whole)
+    slices = slices.withColumns(slice_cols).drop("_slice_n", *[f"_s_{c}" for c in sums])
 
     out = ranged.join(slices, [_PID, *by], "inner")
     new_cols = {position: (F.col("_lpos") + F.col("_off_n")).cast("long")}

@@ -47,14 +47,16 @@ def portfolio_scores(spark: SparkSession, root: str) -> DataFrame:
                                                "alignment_norm", "score")
 
 
-WALK_ORDER = [F.col("score").desc(), F.col("project_name").asc()]
+def walk_order() -> list:
+    """Descending score, ties by project name."""
+    return [F.col("score").desc(), F.col("project_name").asc()]
 
 
 def portfolio_selection(spark: SparkSession, root: str, reports: Reports | None = None) -> DataFrame:
     """Highest scores that fit the budget, skipping any that would overrun."""
     reports = reports or Reports(spark, "portfolio_selection")
     df = scored_projects(spark, root).where(F.col("score").isNotNull())
-    picked = select_under_budget(df, WALK_ORDER, "investment", BUDGET)
+    picked = select_under_budget(df, walk_order(), "investment", BUDGET)
     out = picked.select("pick_order", "project_name", "program", "score", "investment",
                         "cumulative_spend")
     reports.write("totals", out.agg(F.coalesce(F.sum("investment"), F.lit(0.0)).alias("total_spend"),
@@ -65,7 +67,7 @@ def portfolio_selection(spark: SparkSession, root: str, reports: Reports | None
 def portfolio_selection_by_program(spark: SparkSession, root: str) -> DataFrame:
     """The same walk within each program, each with its own budget."""
     df = scored_projects(spark, root).where(F.col("score").isNotNull())
-    picked = select_under_budget(df, WALK_ORDER, "investment", BUDGET, by=["program"])
+    picked = select_under_budget(df, walk_order(), "investment", BUDGET, by=["program"])
     return picked.select("program", "pick_order", "project_name", "score", "investment",
                          "cumulative_spend")
 
