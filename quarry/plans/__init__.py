@@ -12,7 +12,7 @@ import importlib
 from collections.abc import Callable
 from pathlib import Path
 
-DOMAINS = ("leads", "lead_models", "budgets", "survey", "portfolio", "prices", "credit",
+DOMAINS = ("leads", "lead_models", "budgets", "survey", "portfolio", "prices", "credit", "streams",
            "recipes", "embeddings", "wages", "tree_studies")
 
 _SQL_DIR = Path(__file__).with_name("sql")
