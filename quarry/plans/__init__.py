@@ -12,7 +12,8 @@ import importlib
 from collections.abc import Callable
 from pathlib import Path
 
-DOMAINS = ("leads", "lead_models", "budgets", "survey", "portfolio", "prices", "credit", "streams",
+DOMAINS = ("leads", "lead_features", "lead_models", "budgets", "survey", "portfolio", "prices",
+           "credit", "credit_models", "streams", "topics",
            "recipes", "embeddings", "wages", "tree_studies")
 
 _SQL_DIR = Path(__file__).with_name("sql")
