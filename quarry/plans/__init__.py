@@ -14,7 +14,7 @@ from pathlib import Path
 
 DOMAINS = ("leads", "lead_features", "lead_models", "budgets", "survey", "portfolio", "prices",
            "credit", "credit_models", "streams", "topics",
-           "recipes", "embeddings", "wages", "tree_studies")
+           "recipes", "embeddings", "wages", "tree_studies", "spend_forecasts")
 
 _SQL_DIR = Path(__file__).with_name("sql")
 
