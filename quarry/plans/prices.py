@@ -222,7 +222,7 @@ def minhash_name_matching(spark: SparkSession, root: str) -> DataFrame:
 
 def match_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Precision, recall and F1 of the n-gram matcher for 5 gram sizes and 18 thresholds."""
-    base = items(spark, root)
+    base = items(spark, root).select("source", "product_key", "name").checkpoint(eager=True)
     n_true = matching.true_pair_count(base, "source", "product_key").first()["n_true"]
     lowest = min(THRESHOLDS)
     frames = []
