@@ -153,6 +153,19 @@ class Preprocessor:
             F.struct(F.lit(n).alias("feature"), c.alias("value")) for n, c in zip(names, cols)])))
 
 
+ROWS_PER_PARTITION = 100_000
+
+
+def sized_for_fitting(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` cut from its lineage with one partition per ``rows_per_partition`` rows.
+
+    Iterative learners launch a job per iteration; on a small table most of
+    that time is per-task overhead, so the partition count follows the data.
+    """
+    n = df.count()
+    return df.repartition(max(1, math.ceil(n / rows_per_partition))).checkpoint(eager=True)
+
+
 def perfectly_correlated(df: DataFrame, cols: Sequence[str], tol: float = 1e-9) -> list[tuple]:
     """``(column, earliest correlated earlier column, r)`` for columns with ``|r| >= 1 - tol``.
 
