@@ -115,4 +115,7 @@ def check_ranges(df: DataFrame, cols: Sequence[str], low: int, high: int) -> Dat
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Frequency and share of each non-null value."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
+    # the total is one row; a constant key joins it without moving the counts to one task
+    total = counts.agg(F.sum("n").alias("_total")).withColumn("_k", F.lit(1))
+    shared = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
+    return shared.select(col, "n", (F.col("n") / F.col("_total")).alias("share"))
