@@ -88,3 +88,18 @@ def test_boosted_credit_model_laws(spark, small_dir, job):
         imp = [r["importance"] for r in rows]
         assert all(x >= 0 for x in imp)
         assert all(b <= a for a, b in zip(imp, imp[1:]))
+
+
+def test_credit_oversample_keeps_training_rows_and_levels_classes(spark, small_dir):
+    rows = credit_models.credit_oversample(spark, small_dir).collect()
+    train = credit.holdout(credit.credit_join(spark, small_dir)).where("split = 'train'")
+    train_ids = {r[credit.ID] for r in train.select(credit.ID).collect()}
+    real = [r for r in rows if not r["synthetic"]]
+    assert {r[credit.ID] for r in real} == train_ids and len(real) == len(train_ids)
+    sizes = defaultdict(int)
+    for r in rows:
+        sizes[r[credit.LABEL]] += 1
+    assert len(set(sizes.values())) == 1
+    widths = {len(r["features"]) for r in rows}
+    assert len(widths) == 1
+    assert all(r[credit.ID] is None for r in rows if r["synthetic"])
