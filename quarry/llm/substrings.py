@@ -23,12 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import ngram_hashes, slices, split_words
+from quarry.llm.words import mix, ngram_hashes, slices, split_words
 
 PERIOD = 13
 #: Every difference modulo 13 is a difference of two of these.
 COVER = (0, 1, 3, 9)
 _ENTRY = "bucket INT, keys BINARY, docs BINARY, places BINARY"
+_FOUND = "part INT, docs BINARY, places BINARY"
 
 
 def one_text_per_id(docs: DataFrame) -> DataFrame:
@@ -40,14 +41,29 @@ def one_text_per_id(docs: DataFrame) -> DataFrame:
         F.max("text").alias("text"))
 
 
-def _by_document(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One row for each document with its places, in order."""
-    order = np.lexsort((places, docs))
-    docs, places = docs[order], places[order]
-    first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.zeros(0, np.int64)
-    offsets = pa.array(np.append(first, len(docs)).astype(np.int32))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(docs[first]), pa.ListArray.from_arrays(offsets, pa.array(places.astype(np.int32)))], ["doc_id", "at"])
+def _to_documents(docs: np.ndarray, places: np.ndarray, parts: int) -> pa.Table:
+    """Pack found places by the part that their document belongs to."""
+    part = (mix(docs.astype(np.int64).view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    used = np.flatnonzero(np.diff(cuts))
+    own = [order[cuts[k]:cuts[k + 1]] for k in used]
+    return pa.table({"part": pa.array(used.astype(np.int32)), "docs": pa.array([docs[k].tobytes() for k in own], pa.binary()),
+                     "places": pa.array([places[k].tobytes() for k in own], pa.binary())})
+
+
+def _by_document(found: DataFrame) -> DataFrame:
+    """One row for each document with all its places."""
+    def gather(table: pa.Table) -> pa.Table:
+        docs = np.frombuffer(b"".join(table["docs"].to_pylist()), np.int64)
+        places = np.frombuffer(b"".join(table["places"].to_pylist()), np.int32)
+        order = np.argsort(docs, kind="stable")
+        docs, places = docs[order], places[order]
+        first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
+        offsets = pa.array(np.append(first, len(docs)).astype(np.int32))
+        return pa.table({"doc_id": docs[first], "at": pa.ListArray.from_arrays(offsets, pa.array(places))})
+
+    return found.groupBy("part").applyInArrow(gather, "doc_id LONG, at ARRAY<INT>")
 
 
 def _dealt(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -96,9 +112,9 @@ def _repeated_anchors(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         same = keys[order][1:] == keys[order][:-1]
         again = np.zeros(len(keys), bool)
         again[order[1:][same]] = again[order[:-1][same]] = True
-        return pa.Table.from_batches([_by_document(*(np.concatenate(x) for x in zip(known, (ids[again], places[again]))))])
+        return _to_documents(*(np.concatenate(x) for x in zip(known, (ids[again], places[again]))), buckets)
 
-    return docs.mapInArrow(anchors, _ENTRY).groupBy("bucket").applyInArrow(repeated, "doc_id LONG, at ARRAY<INT>")
+    return _by_document(docs.mapInArrow(anchors, _ENTRY).groupBy("bucket").applyInArrow(repeated, _FOUND))
 
 
 def _unpack(table: pa.Table) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
@@ -145,13 +161,9 @@ def _repeated_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         order = np.lexsort((places, ids, keys))
         again = np.zeros(len(keys), bool)
         again[order[1:][keys[order][1:] == keys[order][:-1]]] = True
-        return pa.Table.from_batches([_by_document(*(np.concatenate(x) for x in zip(known, (ids[again], places[again]))))])
-
-    return docs.mapInArrow(windows, _ENTRY).groupBy("bucket").applyInArrow(later, "doc_id LONG, at ARRAY<INT>")
-
+        return _to_documents(*(np.concatenate(x) for x in zip(known, (ids[again], places[again]))), buckets)
 
-def _gathered(found: DataFrame) -> DataFrame:
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("at"))
+    return _by_document(docs.mapInArrow(windows, _ENTRY).groupBy("bucket").applyInArrow(later, _FOUND))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
@@ -168,8 +180,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
         raise ValueError(f"length must be {PERIOD} or more")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = one_text_per_id(docs)
-    around = texts.join(_gathered(_repeated_anchors(texts, length, buckets)), "doc_id")
-    repeated = _gathered(_repeated_windows(around, length, buckets))
+    around = texts.join(_repeated_anchors(texts, length, buckets), "doc_id")
+    repeated = _repeated_windows(around, length, buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
