@@ -30,6 +30,8 @@ BANDS, ROWS = 25, 5
 MISS = 1e-6
 #: Members of one band value that are compared with each other at once.
 CROWD = 512
+#: Links that one task joins.
+LINKS = 250_000
 _ROW_BITS = 12
 _HASH_BITS = np.uint64(64 - _ROW_BITS)
 
@@ -196,30 +198,55 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
         confirm, "a LONG, b LONG, linked BOOLEAN")
 
 
+def _local_roots(links: DataFrame, step: int) -> DataFrame:
+    """Union-find within each partition: every ``node`` and the node of lowest random rank it reaches there."""
+    def rank(x: int) -> int:
+        return ((x + step) * 0x9E3779B97F4A7C15 ^ (x >> 7) * 0xC4CEB9FE1A85EC53) >> 11 & ((1 << 52) - 1)
+
+    def roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict[int, int] = {}
+
+        def find(x: int) -> int:
+            while (up := parent.setdefault(x, x)) != x:
+                parent[x] = x = parent[up]
+            return x
+
+        for batch in batches:
+            for x, y in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+                x, y = sorted((find(x), find(y)), key=lambda v: (rank(v), v))
+                parent[y] = x
+        found = [(x, find(x)) for x in list(parent)]
+        found = [(x, r) for x, r in found if x != r]
+        yield pa.RecordBatch.from_pydict({"node": pa.array([x for x, _ in found], pa.int64()),
+                                          "root": pa.array([r for _, r in found], pa.int64()),
+                                          "rank": pa.array([rank(r) for _, r in found], pa.int64())})
+
+    return links.mapInArrow(roots, "node LONG, root LONG, rank LONG")
+
+
 def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
     """Join the components (``id``, ``component``) that ``links`` (``a``, ``b``: ids) connect.
 
-    In each step a component moves to its neighbour of lowest random rank, which
-    shrinks chains and stars alike by a constant share.
+    Each step joins what is connected within a partition of the links and carries
+    on with the links between partitions.  Ranks are drawn anew for each step, so
+    chains across partitions shrink by a constant share.
     """
     for side in ("a", "b"):
         links = links.join(components.select(F.col("id").alias(side), F.col("component").alias(f"to_{side}")), side)
-    links = links.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).where("a <> b").distinct().checkpoint()
+    links = links.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).where("a <> b").distinct()
     step = 0
-    while not links.isEmpty():
-        step += 1
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        rank = F.struct(F.xxhash64("b", F.lit(step)), F.col("b"))
-        moves = both.groupBy("a").agg(F.min(rank).alias("to")).where(
-            F.col("to") < F.struct(F.xxhash64("a", F.lit(step)), F.col("a"))).select("a", F.col("to.b").alias("to"))
-        moves = moves.checkpoint()
-        components = components.join(moves.withColumnRenamed("a", "component"), "component", "left").select(
+    while True:
+        links = links.checkpoint()
+        n = links.count()
+        if not n:
+            return components.checkpoint()
+        found = _local_roots(links.repartition(n // LINKS + 1), step).checkpoint()
+        moves = found.groupBy("node").agg(F.min(F.struct("rank", "root")).alias("to")).select("node", F.col("to.root").alias("to"))
+        components = components.join(moves.withColumnRenamed("node", "component"), "component", "left").select(
             "id", F.coalesce("to", "component").alias("component"))
-        for side in ("a", "b"):
-            links = links.join(moves.select(F.col("a").alias(side), F.col("to").alias(f"to_{side}")), side, "left")
-        links = links.select(F.coalesce("to_a", "a").alias("a"), F.coalesce("to_b", "b").alias("b")).where(
-            "a <> b").distinct().checkpoint()
-    return components.checkpoint()
+        links = found.join(moves, "node").select(F.col("to").alias("a"), F.col("root").alias("node"))
+        links = links.join(moves, "node", "left").select("a", F.coalesce("to", "node").alias("b")).where("a <> b").distinct()
+        step += 1
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -274,7 +301,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
             break
         components = merge_components(components, checked.where("linked").select("a", "b"))
         tested = tested.unionByName(checked.where("NOT linked").select("a", "b"))
-        most, first = 4 * most, False
+        most, first = 16 * most, False
 
     smallest = components.groupBy("component").agg(F.min("id").alias("component_id"))
     groups = classes.drop("signature").join(components.join(smallest, "component").drop("component"), "id", "left")
