@@ -37,7 +37,7 @@ def fit_topics(spark: SparkSession, root: str, k: int = TOPICS, passes: int = PA
     """Binary term counts and a k-topic variational LDA with document and term priors 1/k."""
     docs = documents(spark, root)
     cv = CountVectorizer(inputCol="terms", outputCol="counts", binary=True, minDF=1.0,
-                         vocabSize=1 << 20).fit(docs)
+                         vocabSize=(1 << 31) - 1).fit(docs)
     vec = cv.transform(docs).checkpoint(eager=True)
     lda = LDA(k=k, maxIter=passes, seed=SEED, optimizer="online", featuresCol="counts",
               docConcentration=[1.0 / k] * k, topicConcentration=1.0 / k, subsamplingRate=1.0,
