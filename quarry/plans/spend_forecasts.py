@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import arima, timeseries as ts
+from quarry.operators.modelprep import sized_for_fitting
 from quarry.plans import wages
 from quarry.plans.budgets import monthly_spend_panel
 from quarry.plans.reports import Reports
@@ -45,21 +46,33 @@ def _as_series(panel: DataFrame, value: str = "actual_sum") -> DataFrame:
 
 
 def _boosted_forecast(panel: DataFrame) -> DataFrame:
-    """Recursive twelve-month forecast of ``actual_sum`` per department."""
-    feats = ts.lag_features(panel, "department", "month", "actual_sum")
-    train = feats.dropna(subset=FEATURES + ["actual_sum"])
+    """Recursive twelve-month forecast of ``actual_sum`` per department.
+
+    A lag that reaches back before a department's first month takes that month's
+    value, so short series are learned from and forecast like the others.
+    """
+    first = panel.groupBy("department").agg(F.min_by("actual_sum", "month").alias("_first"))
+    feats = ts.lag_features(panel, "department", "month", "actual_sum", lags=(1, 2, 3, 12)).join(first, "department")
+    lags = {c: F.coalesce(c, "_first") for c in ("lag_1", "lag_2", "lag_3", "lag_12")}
+    feats = feats.withColumn("_opening", F.col("lag_1").isNull()).withColumns(lags).withColumn(
+        "prior_mean_3", (F.col("lag_1") + F.col("lag_2") + F.col("lag_3")) / 3.0)
+    # an opening month has no past: its lags would be its own value
+    train = feats.where("NOT _opening").dropna(subset=FEATURES + ["actual_sum"])
+    if train.isEmpty():
+        train = feats.dropna(subset=FEATURES + ["actual_sum"])
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="fv")
     model = GBTRegressor(featuresCol="fv", labelCol="actual_sum", maxIter=BOOST_ROUNDS,
-                         stepSize=BOOST_RATE, maxDepth=BOOST_DEPTH, seed=SEED).fit(assembler.transform(train))
-
-    # state per department: the last twelve values (oldest first) and the last twelve plans
-    hist = panel.groupBy("department").agg(
-        F.max("month").alias("last"),
-        F.slice(F.transform(F.array_sort(F.collect_list(F.struct("month", "actual_sum", "planned_sum"))),
-                            lambda s: s["actual_sum"]), -SEASON, SEASON).alias("values"),
-        F.slice(F.transform(F.array_sort(F.collect_list(F.struct("month", "actual_sum", "planned_sum"))),
-                            lambda s: s["planned_sum"]), -SEASON, SEASON).alias("plans"))
-    hist = hist.where(F.size("values") == SEASON).checkpoint(eager=True)
+                         stepSize=BOOST_RATE, maxDepth=BOOST_DEPTH, seed=SEED).fit(
+                             sized_for_fitting(assembler.transform(train).select("fv", "actual_sum")))
+
+    # state per department: its last twelve values (oldest first) and the plans of its last twelve months
+    months = F.array_sort(F.collect_list(F.struct("month", "actual_sum", "planned_sum")))
+    hist = panel.groupBy("department").agg(F.max("month").alias("last"), months.alias("_m")).select(
+        "department", "last",
+        F.concat(F.array_repeat(F.col("_m")[0]["actual_sum"], F.greatest(F.lit(0), SEASON - F.size("_m"))),
+                 F.transform("_m", lambda m: m["actual_sum"])).alias("values"),
+        F.transform("_m", lambda m: m["planned_sum"]).alias("plans"))
+    hist = hist.withColumn("values", F.slice("values", -SEASON, SEASON)).checkpoint(eager=True)
     out = None
     for step in range(1, HORIZON + 1):
         month = F.last_day(F.add_months(F.trunc("last", "month"), step))
@@ -69,8 +82,8 @@ def _boosted_forecast(panel: DataFrame) -> DataFrame:
             F.month(month).cast("int").alias("month_of_year"), F.year(month).cast("int").alias("year"),
             v[SEASON - 1].alias("lag_1"), v[SEASON - 3].alias("lag_3"), v[0].alias("lag_12"),
             ((v[SEASON - 1] + v[SEASON - 2] + v[SEASON - 3]) / 3.0).alias("prior_mean_3"),
-            # the plan of the same month a year earlier, the last observed plans shifted forward
-            F.col("plans")[(step - 1) % SEASON].alias("planned_sum"))
+            # the plan of the same month a year earlier, or else of the last month
+            F.coalesce(F.get("plans", F.size("plans") - SEASON + step - 1), F.element_at("plans", -1)).alias("planned_sum"))
         pred = model.transform(assembler.transform(step_feats))
         hist = pred.select("department", "last", F.concat(F.slice("values", 2, SEASON - 1),
                                                           F.array("prediction")).alias("values"),

@@ -7,7 +7,7 @@ import os
 import numpy as np
 
 from quarry.operators import arima
-from quarry.plans import streams, wages
+from quarry.plans import spend_forecasts, streams, wages
 
 
 def test_constant_series_has_a_row_without_statistics(spark):
@@ -33,3 +33,31 @@ def test_event_stream_reads_a_folder_like_a_file(spark, small_dir, tmp_path):
     expected = table.select("event_id").distinct().count()
     for root in (small_dir, os.fspath(tmp_path)):
         assert streams.event_stream_ingest(spark, root).count() == expected
+
+
+def test_seasonal_fit_multiplies_its_polynomials():
+    rng = np.random.default_rng(3)
+    n, first, seasonal = 3000, 0.5, 0.4
+    shocks, w = rng.standard_normal(n), np.zeros(n)
+    for t in range(13, n):
+        w[t] = first * w[t - 1] + seasonal * w[t - 12] - first * seasonal * w[t - 13] + shocks[t] + 0.3 * shocks[t - 1]
+    z = np.zeros(n + 13)
+    for t in range(n):
+        z[t + 13] = w[t] + z[t + 12] + z[t + 1] - z[t]
+    fit = arima.fit_sarima(z, 1, 1, 1, 0)
+    assert fit["ar"] == [1, 12, 13] and fit["ma"] == [1]
+    assert np.allclose(fit["phi"], [first, seasonal, -first * seasonal], atol=0.05)
+    assert np.isclose(fit["phi"][2], -fit["phi"][0] * fit["phi"][1])
+    assert np.isclose(fit["theta"][0], 0.3, atol=0.05)
+
+
+def test_short_departments_are_forecast(spark, monkeypatch):
+    monkeypatch.setattr(spend_forecasts, "BOOST_ROUNDS", 3)
+    rows = [(name, 12 * 2020 + m, 100.0 * m + 5, 90.0 * m) for name, n in (("long", 30), ("short", 5), ("single", 1))
+            for m in range(n)]
+    panel = spark.createDataFrame(rows, "department STRING, m INT, actual_sum DOUBLE, planned_sum DOUBLE").selectExpr(
+        "department", "last_day(make_date(m div 12, m % 12 + 1, 1)) AS month", "actual_sum", "planned_sum")
+    found = spend_forecasts._boosted_forecast(panel).groupBy("department").agg(
+        {"boosted": "count", "month": "min"}).collect()
+    assert {r["department"]: r["count(boosted)"] for r in found} == {"long": 12, "short": 12, "single": 12}
+    assert {r["department"]: str(r["min(month)"]) for r in found}["short"] == "2020-06-30"
