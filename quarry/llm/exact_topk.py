@@ -36,20 +36,22 @@ def _search(candidates: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int,
     sent = spark.sparkContext.broadcast((ids, queries))
     bound = np.ceil(np.sqrt((queries**2).sum(1)) * largest).astype(np.int64) + 1
     low, width = -bound, 2 * bound // BINS + 1  # the bins of each query: BINS of this width from low
-    above = np.zeros(len(ids), np.int64)  # scores above those bins
+    high = low + BINS * width  # their upper edge; the last finer bin may reach past it
+    above = np.zeros(len(ids), np.int64)  # scores at or above high
     open_ = np.ones(len(ids), bool)
 
     while (open_ & (width > 0)).any():
-        edges = (low, np.maximum(width, 1), open_)
+        edges = (low, high, np.maximum(width, 1), open_)
 
         def histograms(batches: Iterator[pa.RecordBatch], edges=edges) -> Iterator[pa.RecordBatch]:
             own_ids, vectors = sent.value
-            low, width, wanted = edges
+            low, high, width, wanted = edges
             at = np.flatnonzero(wanted)
             total = np.zeros((len(at), BINS + 1), np.int64)
             for rows in candidate_chunks(batches, size, len(at)):
-                bins = (_scores(rows, vectors[at]) - low[at]) // width[at]
-                bins[(bins < 0) | (bins >= BINS)] = BINS
+                scores = _scores(rows, vectors[at])
+                bins = (scores - low[at]) // width[at]
+                bins[(scores < low[at]) | (scores >= high[at])] = BINS
                 c, q = own_rows(rows.column("vec_id").to_numpy(), own_ids[at])
                 bins[c, q] = BINS
                 total += np.bincount((bins + np.arange(len(at)) * (BINS + 1)).ravel(),
@@ -66,6 +68,7 @@ def _search(candidates: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int,
         kth = np.where(reached.any(1), BINS - 1 - np.argmax(reached[:, ::-1], 1), 0)
         rows = np.arange(len(ids))
         low = np.where(open_, low + kth * width, low)
+        high = np.where(open_, np.minimum(high, low + width), high)
         above = np.where(open_, from_top[rows, kth] - histogram[rows, kth], above)
         # a bin is fine enough if it holds one score only, or few rows
         open_ &= (width > 1) & (from_top[rows, kth] > 4 * k)

@@ -121,20 +121,33 @@ def vectors(spark):
     return x.astype(float), spark.createDataFrame(rows + odd, "vec_id LONG, vector ARRAY<FLOAT>").repartition(4)
 
 
-def test_top_k_equals_brute_force(vectors):
-    x, table = vectors
+def _assert_top_k(x, table, block=20):
     scaled = np.floor(1024 * x).astype(np.int64)
-    found = top_k_search(table, table.where("vec_id % 7 = 0"), k=10, block=20).collect()
+    found = top_k_search(table, table.where("vec_id % 7 = 0"), k=10, block=block).collect()
     got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in found}
     expected = {}
-    for q in range(0, 300, 7):
+    for q in range(0, len(x), 7):
         scores = scaled @ scaled[q]
-        order = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:10]
+        order = [i for i in np.lexsort((np.arange(len(x)), -scores)) if i != q][:10]
         expected |= {(q, k + 1): (i, scores[i]) for k, i in enumerate(order)}
     assert got == expected
+
+
+def test_top_k_equals_brute_force(vectors):
+    x, table = vectors
+    _assert_top_k(x, table)
     assert top_k_search(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_top_k_of_close_scores_under_a_wide_range(spark):
+    rng = np.random.default_rng(5)
+    x = (rng.standard_normal((6, 16))[np.arange(600) % 6] + 0.05 * rng.standard_normal((600, 16)))
+    x = (0.05 * x).astype(np.float32)
+    x[599] *= 1000  # one long vector makes the first bins so wide that several passes are needed
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id LONG, vector ARRAY<FLOAT>")
+    _assert_top_k(x.astype(float), table.repartition(4), block=100)
+
+
 def test_one_bit_neighbours_reach_the_recall(vectors):
     x, table = vectors
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
