@@ -154,13 +154,13 @@ def _model_tables(found: pa.Table) -> tuple[np.ndarray, ...]:
     return gram[order], (logs[0] - logs[1])[order], contexts, fallback[0] - fallback[1]
 
 
-def _calibrate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton steps, with a little ridge."""
+def _calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Logistic regression of weighted rows by Newton steps, with a little ridge."""
     w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(w))
-        step = np.linalg.solve(hessian, x.T @ (y - p) - 1e-2 * w)
+        hessian = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(w))
+        step = np.linalg.solve(hessian, x.T @ (weight * (y - p)) - 1e-2 * w)
         w += step
         if np.abs(step).max() < 1e-8:
             break
@@ -171,12 +171,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: int = LEARN_FRO
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) and the texts of ``docs``.
 
     At most ``learn_from`` texts of each class are used, so the model's size is
-    bounded.  One text in four only calibrates.  Null labels and null texts teach
+    bounded.  One text in four only calibrates, weighted so that each class counts
+    as often as it is labelled, whatever the sample's size.  Null labels and null texts teach
     nothing; with one class alone, every text gets the same low or high score.
     """
     spark = docs.sparkSession
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(
         F.max("toxic").cast("int").alias("toxic"))
+    labelled_as = dict(labels.groupBy("toxic").count().collect())
     chosen = [labels.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(learn_from) for c in (0, 1)]
     chosen = chosen[0].unionByName(chosen[1])
     # at most 2 * learn_from ids
@@ -196,7 +198,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: int = LEARN_FRO
     known = labelled.where(calibrates).mapInArrow(measure, "total DOUBLE, n LONG, toxic INT").toArrow()
     y = known["toxic"].to_numpy().astype(np.float64)
     if len(y) and 0 < y.mean() < 1:
-        model.weights = _calibrate(_features(known["total"].to_numpy(), known["n"].to_numpy()), y)
+        stands_for = np.array([max(1.0, labelled_as.get(c, 0) / learn_from) for c in (0, 1)])
+        model.weights = _calibrate(_features(known["total"].to_numpy(), known["n"].to_numpy()), y, stands_for[y.astype(int)])
     else:
         model.weights = np.array([5.0 if len(y) and y.mean() == 1 else -5.0, 0])
     return model

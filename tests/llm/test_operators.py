@@ -237,6 +237,15 @@ def test_toxicity_on_held_out_texts(spark, empty):
     assert score_toxicity(spark.createDataFrame([(1, None)], "doc_id LONG, text STRING"), nothing).first()["score"] < 0.5
 
 
+def test_toxicity_keeps_the_share_of_toxic_texts_when_sampled(spark):
+    rng = random.Random(9)  # the texts tell nothing about their made-up labels
+    words = ["".join(rng.choices("abdefilmost", k=5)) for _ in range(50)]
+    rows = [(i, " ".join(rng.choices(words, k=30)), int(i % 9 == 0)) for i in range(2700)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, toxic INT")
+    model = fit_toxicity(docs, docs.select("doc_id", "toxic"), learn_from=300)
+    assert abs(np.mean([r["score"] for r in score_toxicity(docs, model).collect()]) - 1 / 9) < 0.06
+
+
 def test_language_model_counts_and_beats_the_base(docs, rows, empty):
     found = {r["doc_id"]: r for r in score_texts(docs, docs["doc_id"] % 5 != 1).collect()}
     assert len(found) == len(rows)
