@@ -64,6 +64,7 @@ def _settle(state: Column, doc: Column, seed: int) -> Column:
     """One pivotal step between the undecided document and the next one.
 
     Mass is counted in words, so ``size * share`` is the same in sum before and after.
+    A step can settle both documents at once; a settled one leaves as it is.
     """
     one = state["open"]
     a, b = one["size"] * one["share"], doc["size"] * doc["share"]
@@ -78,7 +79,12 @@ def _settle(state: Column, doc: Column, seed: int) -> Column:
     new_a = with_words(one, a + gain, (gain > 0) & (up == room_a), (gain <= 0) & (down == a))
     new_b = with_words(doc, b - gain, (gain <= 0) & (down == room_b), (gain > 0) & (up == b))
     decided = (new_a["share"] == 0) | (new_a["share"] == 1)
-    return F.when(one.isNull(), F.struct(state["done"].alias("done"), doc.alias("open"))).otherwise(
+
+    def leaves(x: Column, other: Column) -> Column:
+        return F.struct(F.concat(state["done"], F.array(x)).alias("done"), other.alias("open"))
+
+    return F.when(one.isNull(), F.struct(state["done"].alias("done"), doc.alias("open"))).when(
+        one["share"].isin(0.0, 1.0), leaves(one, doc)).when(doc["share"].isin(0.0, 1.0), leaves(doc, one)).otherwise(
         F.struct(F.concat(state["done"], F.array(F.when(decided, new_a).otherwise(new_b))).alias("done"),
                  F.when(decided, new_b).otherwise(new_a).alias("open")))
 

@@ -17,7 +17,7 @@ from quarry.llm.bit_codes import nearest_neighbours
 from quarry.llm.exact_topk import top_k_search
 from quarry.llm.language_model import score_texts
 from quarry.llm.licenses import find_licenses
-from quarry.llm.mixing import mix_sources
+from quarry.llm.mixing import mix_sources, pivotal_rounding
 from quarry.llm.neardup import near_duplicates
 from quarry.llm.packing import packed_pieces
 from quarry.llm.substrings import remove_repeated_passages
@@ -209,6 +209,11 @@ def test_mix_meets_the_targets_and_repeats(docs, empty):
     assert mix_sources(empty).count() == 0
 
 
+def test_rounding_keeps_the_words_when_steps_settle_both_documents(spark):
+    equal = spark.range(200).selectExpr("'a' source", "id doc_id", "10L size", "0.5D share")
+    assert sum(r["share"] for r in pivotal_rounding(equal).collect()) == 100
+
+
 def test_licenses_by_sentence_sequence(spark, empty):
     texts = ["Some words.\nReleased under the MIT License.", "nothing here", None,
              "// Licensed under the Apache License, Version 2.0 (the \"License\");\n// you may not use this file except in "
