@@ -228,6 +228,43 @@ def test_licenses_by_sentence_sequence(spark, empty):
     assert find_licenses(empty).count() == 0
 
 
+def _gnu(kind, what, version):
+    return (f"    This {what} is free software: you can redistribute it and/or modify\n    it under the terms of the GNU {kind}General\n"
+            f"    Public License as published by the Free Software Foundation, either version {version} of the License, or\n"
+            f"    (at your option) any later version.\n\n    This {what} is distributed in the hope that it will be useful,\n"
+            "    but WITHOUT ANY WARRANTY; without even the implied warranty of\n    MERCHANTABILITY or FITNESS FOR A PARTICULAR "
+            f"PURPOSE.  See the\n    GNU {kind}General Public License for more details.\n")
+
+
+def test_licenses_in_their_usual_wordings(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+           "following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n   list of "
+           "conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice,\n"
+           "   this list of conditions and the following disclaimer in the documentation\n   and/or other materials provided with the "
+           "distribution.\n\n")
+    expected = {
+        _gnu("", "program", "3"): ["GPL-3.0-or-later"], _gnu("", "program", "2"): ["GPL-2.0-or-later"],
+        _gnu("Lesser ", "library", "2.1"): ["LGPL-2.1-or-later"], _gnu("Affero ", "program", "3"): ["AGPL-3.0-or-later"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        bsd + "THIS SOFTWARE IS PROVIDED": ["BSD-2-Clause"],
+        bsd + "3. Neither the name of Some Group nor the names of its\n   contributors may be used to endorse or promote products "
+              "derived from\n   this software without specific prior written permission.": ["BSD-3-Clause"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+        "provided that the above\ncopyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "This software is released under the MIT License.": ["MIT"],
+        "This project is licensed under the MIT License - see the LICENSE file for details": ["MIT"],
+        "# SPDX-License-Identifier: MIT\nimport os": ["MIT"],
+        "// SPDX-License-Identifier: (MIT OR GPL-2.0+)\n": ["MIT", "GPL-2.0-or-later"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
+        "Licensed under CC BY-NC 4.0. All rights reserved.": ["CC-BY-NC-4.0", "all-rights-reserved"],
+        "This project is not licensed under the MIT License.": [], "Is it released under the MIT License or another?": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id LONG, text STRING")
+    found = {r["doc_id"]: r["licenses"] for r in find_licenses(docs).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     rng = random.Random(8)  # "gronk" stands in for an insult
     plain = ["".join(rng.choices("abdefilmost", k=5)) for _ in range(200)]
