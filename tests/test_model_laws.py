@@ -72,6 +72,12 @@ def test_logistic_search_tries_five_penalties_and_marks_one_best(spark, small_di
     assert best[0]["c"] == min(r["c"] for r in rows if r["mean_f1"] == top)
 
 
+def test_booster_search_draws_ten_settings_of_full_size():
+    settings = credit_models._settings()
+    assert len({tuple(s.values()) for s in settings}) == 10
+    assert all(200 <= s["rounds"] <= 400 and 7 <= s["depth"] <= 10 for s in settings)
+
+
 @pytest.mark.parametrize("job", ["predictions", "importance"])
 def test_boosted_credit_model_laws(spark, small_dir, job):
     if job == "predictions":
