@@ -12,6 +12,7 @@ from quarry.llm.licenses import find_licenses
 from quarry.llm.mixing import mix_sources
 from quarry.llm.neardup import near_duplicates
 from quarry.llm.packing import packed_pieces
+from quarry.llm.repeated_lines import drop_repeated_lines
 from quarry.llm.substrings import remove_repeated_passages
 from quarry.llm.token_files import read_token_files, write_token_files
 from quarry.llm.tokens import default_tokenizer
@@ -87,3 +88,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85 percent of their three-word shingles."""
     return near_duplicates(read_table(spark, root, "documents"), shingle=3, percent=85)
+
+
+def lines_removed(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that ten or more documents share."""
+    found = drop_repeated_lines(read_table(spark, root, "documents"), min_docs=10, min_chars=1)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
