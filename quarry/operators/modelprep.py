@@ -153,6 +153,49 @@ class Preprocessor:
             F.struct(F.lit(n).alias("feature"), c.alias("value")) for n, c in zip(names, cols)])))
 
 
+def prepared_features(train: DataFrame, rows: DataFrame, key: str, numeric: Sequence[str], texts: Sequence[str]) -> DataFrame:
+    """``key, model, feature, value``: features for linear and for tree models, fitted on ``train``.
+
+    Missing numbers become the column's median.  ``linear`` has an indicator for each
+    numeric column with a missing value in ``train`` and scales both; a missing text becomes
+    the commonest one.  ``trees`` keeps numbers as they are and marks a missing text.  A
+    text has a feature of its own, ``column=text``, if ``train`` has it.
+    """
+    def long(df: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
+        return df.select(key, F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast(kind).alias("x")) for c in columns])))
+
+    def features(df: DataFrame, *found: tuple) -> DataFrame:
+        made = [F.when(on, F.struct(F.lit(model).alias("model"), name.alias("feature"), value.cast("double").alias("value")))
+                for model, on, name, value in found]
+        return df.select(key, F.explode(F.filter(F.array(*made), lambda x: x.isNotNull())).alias("f")).select(key, "f.*")
+
+    column, x, yes = F.col("column"), F.col("x"), F.lit(True)
+    learned = long(train, numeric, "double")
+    filled = F.coalesce(x, F.col("median"), F.lit(0.0))
+    # one row for each column from here on
+    medians = exact_quantiles(learned, ["column"], "x", [0.5], ["median"]).drop("n")
+    scales = learned.join(F.broadcast(medians), "column", "left").groupBy("column").agg(
+        F.first("median").alias("median"), F.avg(filled).alias("mean"), F.stddev_pop(filled).alias("deviation"),
+        F.avg(x.isNull().cast("double")).alias("missing"))
+    spread = F.sqrt(F.col("missing") * (1 - F.col("missing")))
+    scaled = long(rows, numeric, "double").join(F.broadcast(scales), "column")
+    numbers = features(
+        scaled, ("trees", yes, column, filled),
+        ("linear", yes, column, (filled - F.col("mean")) / F.when(F.col("deviation") > 0, F.col("deviation")).otherwise(1.0)),
+        ("linear", F.col("missing") > 0, F.concat(column, F.lit("_missing")),
+         (x.isNull().cast("double") - F.col("missing")) / F.when(spread > 0, spread).otherwise(1.0)))
+
+    levels = long(train, texts, "string").where(x.isNotNull()).groupBy("column", "x").agg(F.count(F.lit(1)).alias("n"))
+    modes = levels.groupBy("column").agg(F.min(F.struct(-F.col("n"), "x"))["x"].alias("mode"))
+    known = levels.select("column", x.alias("text"), F.lit(True).alias("known"))
+    named = long(rows, texts, "string").join(F.broadcast(modes), "column", "left").withColumn("text", F.coalesce("x", "mode"))
+    named = named.join(known, ["column", "text"], "left")
+    value = F.concat(column, F.lit("="), F.col("text"))
+    return numbers.unionByName(features(
+        named, ("linear", F.col("known"), value, F.lit(1)), ("trees", F.col("known") & x.isNotNull(), value, F.lit(1)),
+        ("trees", x.isNull(), F.concat(column, F.lit("_missing")), F.lit(1))))
+
+
 ROWS_PER_PARTITION = 100_000
 
 

@@ -8,11 +8,14 @@ feature, so no future event can reach a feature.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import counters, history as hist, metrics, ranking
 from quarry.operators.common import merge_rows, scalar
+from quarry.operators.modelprep import prepared_features
 from quarry.operators.ordering import rank_within_group
 from quarry.sources import read_table
 
@@ -263,3 +266,24 @@ def approx_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("event_type", "n", F.col("_q")[0].alias("q25"),
                       F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
+
+
+def lead_preprocess(spark: SparkSession, root: str) -> DataFrame:
+    """The leads' own columns as features for linear and for tree models, fitted on training leads."""
+    train, test, _ = _tables(spark, root)
+    numeric = ["item_price_log", *(c for c in train.columns if re.fullmatch(r".+_\d+d", c))]
+    return prepared_features(train, train.drop("target").unionByName(test), "lead_id", numeric,
+                             ["item_category", "seller_type", "platform"])
+
+
+def lead_rule_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Success rates of earlier and of later leads by what their history holds."""
+    train, _, events = _tables(spark, root)
+    late = F.col("assignment_date") >= F.date_sub(F.lit(scalar(train, F.max("assignment_date"))), 4)
+    leads = train.select("lead_id", "target", late.alias("late"))
+    h = hist.point_in_time_join(train.select("lead_id", "assignment_ts"), hist.unique_events(events))
+    seen = hist.history_categories(h, ["ctx_seq", "src_slot", "ctx_type"]).select("lead_id", "dimension", "value").distinct()
+    every = leads.withColumns({"dimension": F.lit("all"), "value": F.lit("all")})
+    return seen.join(leads, "lead_id").unionByName(every).groupBy("dimension", "value").agg(
+        F.count_if(~F.col("late")).alias("early_leads"), F.avg(F.when(~F.col("late"), F.col("target"))).alias("early_rate"),
+        F.count_if("late").alias("late_leads"), F.avg(F.when(F.col("late"), F.col("target"))).alias("late_rate"))
