@@ -95,9 +95,11 @@ def char_ngrams(col: str | Column, n: int) -> Column:
 
     A padded text shorter than ``n`` is its own only gram; null stays null.
     """
+    def grams(text: Column) -> Column:
+        size = F.length(text)
+        found = F.transform(F.sequence(F.lit(1), F.greatest(size - n + 1, F.lit(1))), lambda i: F.substring(text, i, n))
+        return F.array_sort(F.array_distinct(found))
+
+    # as a lambda's argument the text is worked out once, not once for each gram
     padded = F.concat(F.lit(" "), _c(col), F.lit(" "))
-    size = F.length(padded)
-    grams = F.array_sort(F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(size - n + 1, F.lit(1))),
-        lambda i: F.substring(padded, i, n))))
-    return F.when(_c(col).isNull(), F.lit(None)).when(size < n, F.array(padded)).otherwise(grams)
+    return F.when(_c(col).isNotNull(), F.transform(F.array(padded), grams)[0])

@@ -222,24 +222,21 @@ def minhash_name_matching(spark: SparkSession, root: str) -> DataFrame:
 
 def match_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Precision, recall and F1 of the n-gram matcher for 5 gram sizes and 18 thresholds."""
-    base = items(spark, root).select("source", "product_key", "name").checkpoint(eager=True)
-    n_true = matching.true_pair_count(base, "source", "product_key").first()["n_true"]
-    lowest = min(THRESHOLDS)
-    frames = []
-    for n in NGRAM_SIZES:
-        it = base.withColumn("grams", text.char_ngrams(text.normalize_name("name"), n))
-        pairs = matching.jaccard_pairs(it, "source", "product_key", "grams", lowest)
-        hit = F.col("left_key") == F.col("right_key")
-        agg = pairs.agg(*[e for pct in THRESHOLDS for e in (
-            F.count_if(hit & (F.col("shared") * 100 >= F.col("union") * pct)).alias(f"tp{pct}"),
-            F.count_if(~hit & (F.col("shared") * 100 >= F.col("union") * pct)).alias(f"fp{pct}"))])
-        frames.append(agg.select(F.inline(F.array(*[
-            F.struct(F.lit(n).alias("n"), F.lit(pct / 100.0).alias("threshold"),
-                     F.col(f"tp{pct}").cast("long").alias("tp"), F.col(f"fp{pct}").cast("long").alias("fp"))
-            for pct in THRESHOLDS]))))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    return _threshold_sweep(items(spark, root).select("source", "product_key", "name").checkpoint())
+
+
+def _threshold_sweep(found: DataFrame) -> DataFrame:
+    n_true = matching.true_pair_count(found, "source", "product_key").first()["n_true"]
+    norm = text.normalize_name("name")
+    counts = matching.similarity_counts(
+        found.withColumns({f"grams{n}": text.char_ngrams(norm, n) for n in NGRAM_SIZES}), "source", "product_key",
+        [f"grams{n}" for n in NGRAM_SIZES])
+    # every setting counts the pairs from its threshold on
+    reached = counts.withColumn("pct", F.explode(F.array(*[F.lit(p) for p in THRESHOLDS])))
+    reached = reached.groupBy(F.substring("grams", 6, 1).cast("int").alias("n"), "pct").agg(
+        F.sum(F.when(F.col("percent") >= F.col("pct"), F.col("equal")).otherwise(0)).alias("tp"),
+        F.sum(F.when(F.col("percent") >= F.col("pct"), F.col("pairs") - F.col("equal")).otherwise(0)).alias("fp"))
+    out = reached.withColumn("threshold", F.col("pct") / 100.0)
     out = out.withColumn("fn", F.lit(n_true).cast("long") - F.col("tp"))
     p = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fp")), F.lit(0.0))
     r = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fn")), F.lit(0.0))
@@ -252,6 +249,32 @@ def match_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
         F.col("n").cast("int"), "threshold", "tp", "fp", "fn", "precision", "recall", "f1", "best_for_n")
 
 
+def fuzzy_price_comparison(spark: SparkSession, root: str, reports: Reports | None = None) -> DataFrame:
+    """Each product with its one best match by name in every other list, and their median prices.
+
+    The gram size and threshold are those with the best F1 against equal keys.  The sweep,
+    the chosen setting and the items without a match are written beside the result.
+    """
+    reports = reports or Reports(spark, "fuzzy_price_comparison")
+    found = items(spark, root).select("source", "product_key", "name").checkpoint()
+    sweep = reports.write("match_threshold_sweep", _threshold_sweep(found))
+    chosen = reports.write("chosen_setting", sweep.orderBy(
+        F.desc("f1"), F.desc("precision"), F.desc("recall"), "n", "threshold").limit(1).select("n", "threshold")).first()
+    grams = found.withColumn("grams", text.char_ngrams(text.normalize_name("name"), chosen["n"]))
+    pairs = matching.best_matches(grams, "source", "product_key", "grams", round(100 * chosen["threshold"])).checkpoint()
+
+    matched = pairs.select(F.col("left_source").alias("source"), F.col("left_key").alias("product_key")).unionByName(
+        pairs.select(F.col("right_source").alias("source"), F.col("right_key").alias("product_key")))
+    reports.write("unmatched_items", found.join(matched, ["source", "product_key"], "left_anti"))
+    prices = profiling.exact_quantiles(keyed_offers(spark, root), ["source", "product_key"], "price", [0.5], ["price"]).checkpoint()
+    for side in ("left", "right"):
+        pairs = pairs.join(prices.select(F.col("source").alias(f"{side}_source"), F.col("product_key").alias(f"{side}_key"),
+                                         F.col("price").alias(f"{side}_price")), [f"{side}_source", f"{side}_key"])
+    low = F.least("left_price", "right_price")
+    gap = F.try_divide(100 * (F.greatest("left_price", "right_price") - low), low)
+    return pairs.select("left_source", "left_key", "right_source", "right_key", "jaccard", "left_price", "right_price", gap.alias("gap_pct"))
+
+
 def price_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Offer prices in 35 equal bins shared by all sources."""
     return distribution.histogram(offers(spark, root), "price", 35, ["source"])
