@@ -54,6 +54,13 @@ def test_counts_and_best_matches_equal_all_pairs(items, names, monkeypatch, bloc
     assert {tuple(r)[:4]: r["jaccard"] for r in rows} == pytest.approx(expected) and len(rows) == len(expected) > 20
 
 
+def test_minhash_finds_nearly_all_pairs_and_no_others(items):
+    exact = set(map(tuple, matching.jaccard_pairs(items, "source", "key", "grams", 50).collect()))
+    found = list(map(tuple, matching.minhash_pairs(items, "source", "key", "grams", 50).collect()))
+    assert len(set(found)) == len(found) and set(found) <= exact
+    assert len(found) > 0.98 * len(exact) > 100
+
+
 def test_products_have_one_match_in_each_other_list(spark, small_dir):
     rows = prices.fuzzy_price_comparison(spark, small_dir).collect()
     assert rows and all(r["left_source"] < r["right_source"] for r in rows)
