@@ -29,7 +29,7 @@ def fold(folds: int = 5) -> Column:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside fold 0."""
     docs = read_table(spark, root, "documents")
-    model = fit_toxicity(docs.where(fold() != 0), read_table(spark, root, "labels"))
+    model = fit_toxicity(docs.where(fold() != 0), read_table(spark, root, "labels").where(fold() != 0))
     found = score_toxicity(docs, model)
     return found.select("doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
