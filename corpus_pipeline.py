@@ -53,7 +53,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     whole = F.array_repeat(F.lit(-1).cast("long"), F.col("_copies"))
     parts = F.concat(whole, F.when(F.col("_part") > 0, F.array("_part")).otherwise(F.array().cast("array<long>")))
     copies = docs.join(taken, "doc_id").withColumn("_words", F.explode(parts))
-    first = F.array_join(F.slice(F.split(F.trim("text"), "[\\x20\\x09-\\x0D]+"), F.lit(1), F.col("_words").cast("int")), " ")
+    first = F.array_join(F.slice(F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), "[\\x20\\x09-\\x0D]+"), F.lit(1), F.col("_words").cast("int")), " ")
     copies = copies.withColumn("text", F.when(F.col("_words") < 0, F.col("text")).otherwise(first))
     return copies.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
