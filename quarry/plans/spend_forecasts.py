@@ -148,6 +148,39 @@ def _arimax_one(pdf: pd.DataFrame) -> pd.DataFrame:
 def arimax_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Twelve-month spend forecast per department from a regression on planned
     spend and project count with ARIMA(2,1,1) errors."""
-    panel = monthly_spend_panel(spark, root).select(
-        "department", "month", "actual_sum", "planned_sum", F.col("n_projects").cast("double"))
-    return panel.groupBy("department").applyInPandas(_arimax_one, ARIMAX_SCHEMA)
+    return _arimax(monthly_spend_panel(spark, root))
+
+
+def _arimax(panel: DataFrame) -> DataFrame:
+    series = panel.select("department", "month", "actual_sum", "planned_sum", F.col("n_projects").cast("double"))
+    return series.groupBy("department").applyInPandas(_arimax_one, ARIMAX_SCHEMA)
+
+
+def spend_forecast_backtest(spark: SparkSession, root: str, reports: Reports | None = None) -> DataFrame:
+    """Forecasts of each department's last twelve known months from the months before.
+
+    Side tables: the mean absolute error per department and forecaster, and the
+    departments with too few months to hold twelve out.
+    """
+    reports = reports or Reports(spark, "spend_forecast_backtest")
+    panel = monthly_spend_panel(spark, root).checkpoint()
+    spans = panel.groupBy("department").agg(F.count(F.lit(1)).alias("n_months"), F.max("month").alias("_last"))
+    reports.write("too_short", spans.where(F.col("n_months") <= HORIZON).select("department", "n_months"))
+    tested = panel.join(spans.where(F.col("n_months") > HORIZON), "department").withColumn(
+        "_held_out", F.col("month") > F.last_day(F.add_months(F.trunc("_last", "month"), -HORIZON))).checkpoint()
+    earlier = tested.where("NOT _held_out").select(panel.columns).checkpoint()
+
+    keys = ["department", "month"]
+    found = tested.where("_held_out").select(*keys, F.col("actual_sum").alias("actual"))
+    if not earlier.isEmpty():
+        trend = ts.trend_forecast(earlier, "department", "month", "actual_sum", HORIZON).withColumnRenamed("forecast", "trend")
+        found = found.join(trend, keys, "left").join(_arimax(earlier).select(*keys, F.col("forecast").alias("arimax")), keys, "left").join(
+            _boosted_forecast(earlier), keys, "left")
+    else:
+        found = found.withColumns({c: F.lit(None).cast("double") for c in ("trend", "arimax", "boosted")})
+    found = found.select(*keys, "actual", "trend", "arimax", "boosted", (0.5 * F.col("arimax") + 0.5 * F.col("boosted")).alias("blend"))
+    found = reports.write("forecasts", found)
+    errors = found.unpivot(["department", "actual"], ["trend", "arimax", "boosted", "blend"], "forecaster", "forecast")
+    reports.write("errors", errors.groupBy("department", "forecaster").agg(
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mean_absolute_error")))
+    return found

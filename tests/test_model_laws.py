@@ -7,6 +7,7 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import credit, credit_models, spend_forecasts, tree_studies
 
@@ -52,6 +53,27 @@ def test_arimax_gives_twelve_months_per_department(spark, small_dir):
     assert counts and set(counts.values()) == {12}
 
 
+def test_held_out_months_change_no_forecast(spark, small_dir, tmp_path):
+    budgets = spark.read.parquet(f"{small_dir}/project_budgets.parquet")
+    last = {r["department"]: r["month"] for r in spend_forecasts.monthly_spend_panel(spark, small_dir).groupBy("department").agg(
+        {"month": "max"}).withColumnRenamed("max(month)", "month").collect()}
+    # months after this one are held out in every department
+    late = F.col("start_date") > F.lit(max(last.values()) - dt.timedelta(days=200))
+    budgets.withColumn("budget_actual", F.when(late, F.col("budget_actual") * 3 + 7).otherwise(F.col("budget_actual"))).write.parquet(
+        f"{tmp_path}/project_budgets.parquet")
+    found = []
+    for root in (small_dir, str(tmp_path)):
+        rows = spend_forecasts.spend_forecast_backtest(spark, root).collect()
+        for dept, month in last.items():
+            assert sorted(r["month"] for r in rows if r["department"] == dept)[-1] == month
+            assert sum(r["department"] == dept for r in rows) == 12
+        assert all(r["blend"] == (None if r["arimax"] is None else (r["arimax"] + r["boosted"]) / 2) for r in rows)
+        found.append({(r["department"], r["month"]): r for r in rows})
+    same = [{k: tuple(r)[3:] for k, r in f.items()} for f in found]
+    assert same[0] == same[1]
+    assert any(found[0][k]["actual"] != found[1][k]["actual"] for k in found[0])
+
+
 def test_holdout_keeps_class_shares(spark, small_dir):
     split = credit.holdout(credit.credit_join(spark, small_dir)).groupBy(credit.LABEL, "split").count()
     sizes = defaultdict(dict)
