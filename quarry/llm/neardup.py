@@ -1,14 +1,15 @@
 """Near-duplicate documents: MinHash bands, sequential Bayesian verification, exact links.
 
 Documents with equal shingle sets form a class, and only one of each class is
-compared.  Bands of MinHash values propose pairs.  Their signatures are compared
-a batch of values at a time, and a pair is dropped once the posterior chance that
-it reaches the wanted similarity falls below ``MISS``.  What survives is
-confirmed on the full shingle sets.
-
-Groups are joined, not listed: each round asks for links between different
-components only, so a group of copies costs about one confirmed link for each
-member.  Rounds go on until no proposed pair is left untested.
+compared.  Classes that share bands of MinHash values, directly or through
+others, form a cluster.  Inside a cluster the signatures of each pair are
+compared a batch of values at a time, and the pair is dropped once the posterior
+chance that it reaches the wanted similarity falls below ``MISS``.  What survives
+is confirmed on the full shingle sets.
+
+A cluster's texts travel to one task, which returns the groups it found, about
+one row for each text: pairs are never listed.  A large cluster is cut into
+blocks, and every block meets every other one.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.substrings import one_text_per_id
@@ -28,8 +29,12 @@ from quarry.session import checkpoint_dir, scratch_path
 BANDS, ROWS = 25, 5
 #: Chance to drop a pair that reaches the wanted similarity, at each batch.
 MISS = 1e-6
-#: Members of one band value that are compared with each other at once.
-CROWD = 512
+#: Texts, and bytes of text, of one block; two blocks are compared at once.
+BLOCK_TEXTS, BLOCK_BYTES = 1024, 8 << 20
+#: Bytes of text that are compared in one call, on average.
+TASK_BYTES = 4 << 20
+#: Shingles whose occurrences are counted at once.
+_COLUMNS = 4096
 #: Links that one task joins.
 LINKS = 250_000
 _ROW_BITS = 12
@@ -126,76 +131,105 @@ def least_matches(values: int, similarity: float, miss: float = MISS) -> int:
     return values
 
 
-def _proposed(members: DataFrame, similarity: float, most: int, parts: int) -> DataFrame:
-    """Pairs ``a < b`` of different components that share a band and pass the signature test.
-
-    ``members`` has ``key``, ``crowd``, ``id``, ``component``, ``tested`` (ids compared
-    before) and ``signature``.  Each id proposes its ``most`` closest partners.
+def _similar(left: np.ndarray, right: np.ndarray, batches: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (row of ``left``, row of ``right``) of signatures that pass the test of every batch."""
+    start, stop, least = batches[0]
+    equal = np.zeros((len(left), len(right)), np.uint8)
+    for v in range(start, stop):
+        equal += left[:, v, None] == right[None, :, v]
+    rows, cols = np.nonzero(equal >= least)
+    found = []
+    for at in range(0, len(rows), 1 << 18):
+        i, j = rows[at:at + (1 << 18)], cols[at:at + (1 << 18)]
+        same = equal[i, j].astype(np.int64)
+        for start, stop, least in batches[1:]:
+            same += (left[i, start:stop] == right[j, start:stop]).sum(1)
+            alive = same >= least
+            i, j, same = i[alive], j[alive], same[alive]
+        found.append((i, j))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (rows, cols)
+
+
+def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each set of ``left`` has in common with each set of ``right``."""
+    sides = [(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])) for sets in (left, right)]
+    shared = np.intersect1d(sides[0][0], sides[1][0])
+    places = []
+    for keys, owners in sides:
+        place = np.searchsorted(shared, keys)
+        real = place < len(shared)
+        real[real] = shared[place[real]] == keys[real]
+        order = np.argsort(place[real], kind="stable")
+        places.append((place[real][order], owners[real][order]))
+    total = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(shared), _COLUMNS):
+        width = min(_COLUMNS, len(shared) - at)
+        held = []
+        for (place, owner), sets in zip(places, (left, right)):
+            a, b = np.searchsorted(place, (at, at + width))
+            has = np.zeros((len(sets), width), np.float32)
+            has[owner[a:b], place[a:b] - at] = 1
+            held.append(has)
+        total += held[0] @ held[1].T
+    return total.astype(np.int64)
+
+
+def _first_reached(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` nodes the smallest node that the links ``a``, ``b`` reach."""
+    first = np.arange(n)
+    while True:
+        least = np.minimum(first[a], first[b])
+        new = first.copy()
+        np.minimum.at(new, a, least)
+        np.minimum.at(new, b, least)
+        new = new[new]
+        if (new == first).all():
+            return first
+        first = new
+
+
+def _linked(members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect what is linked within each pair of blocks.
+
+    Two texts are linked if ``100 * common >= percent * union`` on their full
+    shingle sets.  ``members`` has ``part`` (what one call compares), ``pair`` (of
+    blocks), ``side`` (0 or 1; null if a block meets itself), ``id``, ``text`` and
+    ``signature``.
     """
-    batches = [(i, i + BANDS, least_matches(i + BANDS, similarity)) for i in range(0, BANDS * ROWS, BANDS)]
+    batches = [(i, i + BANDS, least_matches(i + BANDS, percent / 100)) for i in range(0, BANDS * ROWS, BANDS)]
 
     def compare(table: pa.Table) -> pa.Table:
-        key, crowd, ids, component = (table[c].to_numpy() for c in ("key", "crowd", "id", "component"))
-        order = np.lexsort((crowd, key))
-        key, crowd, ids, component = key[order], crowd[order], ids[order], component[order]
-        table = table.take(pa.array(order))
+        table = table.sort_by([("pair", "ascending"), ("side", "ascending"), ("id", "ascending")]).combine_chunks()
+        ids, pairs = table["id"].to_numpy(), table["pair"].to_numpy()
+        sides = table["side"].fill_null(-1).to_numpy()
         values = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(ids), -1)
-        tested = table["tested"].combine_chunks()
-        done = np.unique(np.column_stack([np.repeat(ids, tested.value_lengths().to_numpy(zero_copy_only=False)),
-                                          tested.flatten().to_numpy(zero_copy_only=False)]), axis=0)
-        done = set(map(tuple, done.tolist()))
-        new = np.concatenate([[True], (key[1:] != key[:-1]) | (crowd[1:] != crowd[:-1])])
-        ends = np.append(np.flatnonzero(new)[1:], len(ids))[np.cumsum(new) - 1]
-        later = ends - np.arange(len(ids)) - 1  # members of the same crowd after each one
-        kept = []
-        cuts = np.searchsorted(np.cumsum(later), np.arange(0, int(later.sum()) + 1, 1 << 20), "left")
-        for lo, hi in zip(cuts, np.append(cuts[1:], len(ids))):
-            n = later[lo:hi]
-            i = np.repeat(np.arange(lo, hi), n)
-            j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(n) - n, n)
-            apart = component[i] != component[j]
-            i, j = i[apart], j[apart]
-            equal = np.zeros(len(i), np.int64)
-            for start, stop, least in batches:
-                equal += (values[i, start:stop] == values[j, start:stop]).sum(1)
-                alive = equal >= least
-                i, j, equal = i[alive], j[alive], equal[alive]
-            kept.append((ids[i], ids[j], equal))
-        a, b, equal = (np.concatenate(x) for x in zip(*kept)) if kept else (np.zeros(0, np.int64),) * 3
-        a, b, equal = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([equal, equal])
-        if done:
-            fresh = np.fromiter((x not in done for x in zip(a.tolist(), b.tolist())), bool, len(a))
-            a, b, equal = a[fresh], b[fresh], equal[fresh]
-        order = np.lexsort((b, -equal, a))
-        a, b, equal = a[order], b[order], equal[order]
-        same = np.concatenate([[False], (a[1:] == a[:-1]) & (b[1:] == b[:-1])]) if len(a) else np.zeros(0, bool)
-        a, b, equal = a[~same], b[~same], equal[~same]
-        place = np.arange(len(a)) - np.searchsorted(a, a, "left")
-        keep = place < most
-        return pa.table({"id": a[keep], "other": b[keep], "equal": equal[keep]})
-
-    # many band values share a task; the members of one crowd stay together
-    found = members.withColumn("part", F.pmod(F.xxhash64("key", "crowd"), F.lit(parts))).groupBy("part").applyInArrow(
-        compare, "id LONG, other LONG, equal LONG")
-    nearest = Window.partitionBy("id").orderBy(F.desc("equal"), "other")
-    found = found.distinct().withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= most)
-    return found.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs with ``linked``: whether ``100 * common >= percent * union`` on the full sets."""
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in _small_slices(batch, "text_a"):
-                (x, n), (y, m) = (shingle_sets(rows.column(c), size) for c in ("text_a", "text_b"))
-                both = np.intersect1d(x, y, assume_unique=True)
-                common = np.bincount((both >> _HASH_BITS).astype(np.int64), minlength=len(n))
-                yield pa.RecordBatch.from_pydict({"a": rows.column("a"), "b": rows.column("b"),
-                                                  "linked": pa.array(100 * common >= percent * (n + m - common))})
+        sets: list[np.ndarray] = []
+        for batch in table.select(["text"]).to_batches():
+            for rows in _small_slices(batch):
+                found, counts = shingle_sets(rows.column("text"), size)
+                sets += np.split(found & np.uint64((1 << int(_HASH_BITS)) - 1), np.cumsum(counts)[:-1])
+        lengths = np.fromiter(map(len, sets), np.int64, len(sets))
+        links = []
+        bounds = np.append(np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])), len(ids))
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            itself = sides[lo] < 0
+            cut = lo if itself else lo + int(np.searchsorted(sides[lo:hi], 1))
+            i, j = _similar(values[lo:hi if itself else cut], values[cut:hi], batches)
+            i, j = i + lo, j + cut
+            i, j = i[i < j], j[i < j]  # a block that meets itself lists each pair twice
+            if not len(i):
+                continue
+            (left, i), (right, j) = (np.unique(x, return_inverse=True) for x in (i, j))
+            common = _common([sets[x] for x in left], [sets[x] for x in right])[i, j]
+            i, j = left[i], right[j]
+            linked = 100 * common >= percent * (lengths[i] + lengths[j] - common)
+            first = _first_reached(hi - lo, i[linked] - lo, j[linked] - lo)
+            moved = np.flatnonzero(first != np.arange(hi - lo))
+            links.append((ids[lo + first[moved]], ids[lo + moved]))
+        a, b = (np.concatenate(x) for x in zip(*links)) if links else (np.zeros(0, np.int64),) * 2
+        return pa.table({"a": a, "b": b})
 
-    sides = [texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b")]
-    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        confirm, "a LONG, b LONG, linked BOOLEAN")
+    return members.groupBy("part").applyInArrow(compare, "a LONG, b LONG")
 
 
 def _local_roots(links: DataFrame, step: int) -> DataFrame:
@@ -249,6 +283,27 @@ def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
         step += 1
 
 
+def _in_blocks(clusters: DataFrame, compared: DataFrame, bands: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Where each ``id`` is compared: the ``pair`` of blocks and its ``side`` there; with its ``bytes``.
+
+    A cluster is compared as a whole, or band value by band value where its texts
+    then meet fewer blocks, as in long chains of clusters.
+    """
+    n = F.count(F.lit(1))
+    whole = clusters.join(compared, "id").groupBy("component").agg(
+        (n * F.ceil(n / BLOCK_TEXTS) <= F.sum("meetings")).alias("whole"))
+    clusters = clusters.join(whole, "component")
+    units = clusters.where("whole").select("component", F.lit(0).cast("long").alias("key"), "id").unionByName(
+        clusters.where("NOT whole").join(bands, "id").select("component", "key", "id")).join(sizes, "id")
+    blocks = units.groupBy("component", "key").agg(F.least(n, F.greatest(
+        F.ceil(n / BLOCK_TEXTS), F.ceil(F.sum("bytes") / BLOCK_BYTES))).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("id"), "blocks"), F.col("other")
+    met = units.join(blocks, ["component", "key"]).withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return met.select("id", "bytes", F.xxhash64("component", "key", F.least("own", other), F.greatest("own", other)).alias("pair"),
+                      F.when(F.col("own") != other, (F.col("own") > other).cast("int")).alias("side"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a shingle similarity of ``percent`` or more.
 
@@ -260,7 +315,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = one_text_per_id(docs)
     sketches = _sketches(texts, shingle).checkpoint()
     same_set = ["n", "set1", "set2"]
@@ -268,40 +322,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         F.min("doc_id").alias("id"), F.max("signature").alias("signature")).checkpoint()
 
     bands = _bands(classes)
-    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    bands = bands.join(shared, "key").withColumn("crowds", F.ceil(F.col("size") / CROWD).cast("int")).checkpoint()
-    compared = bands.select("id").distinct()
+    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("first")).where("size > 1")
+    bands = bands.join(shared, "key").checkpoint()
+    compared = bands.groupBy("id").agg(F.sum(F.ceil(F.col("size") / BLOCK_TEXTS)).alias("meetings")).checkpoint()
     path = scratch_path(spark, "compared-texts")
-    texts.withColumnRenamed("doc_id", "id").join(compared, "id").write.parquet(path)
+    texts.withColumnRenamed("doc_id", "id").join(compared.select("id"), "id").join(classes.select("id", "signature"), "id").select(
+        "id", "text", "signature", F.octet_length("text").cast("long").alias("bytes")).write.parquet(path)
     compared_texts = spark.read.parquet(path)
 
-    components = compared.select("id", F.col("id").alias("component")).checkpoint()
-    signatures = classes.select("id", "signature")
-    tested = spark.createDataFrame([], "a LONG, b LONG")
-    most, first = 1, True
-    while True:
-        rows = bands.join(components, "id")
-        own = F.pmod(F.xxhash64("id", "key"), "crowds")
-        if first:
-            rows = rows.withColumn("crowd", own)
-        else:
-            # a band value in one component is settled; elsewhere the smaller components meet every crowd
-            state = rows.groupBy("key").agg(F.mode("component", deterministic=True).alias("main"),
-                                            (F.min("component") != F.max("component")).alias("open"))
-            rows = rows.join(state.where("open").drop("open"), "key").withColumn("crowd", F.explode(F.when(
-                F.col("component") == F.col("main"), F.array(own)).otherwise(
-                F.sequence(F.lit(0).cast("long"), F.col("crowds") - F.lit(1).cast("long")))))
-        before = tested.unionByName(tested.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        before = before.groupBy(F.col("a").alias("id")).agg(F.collect_set("b").alias("tested"))
-        rows = rows.join(signatures, "id").join(before, "id", "left").select(
-            "key", "crowd", "id", "component", F.coalesce("tested", F.array().cast("array<long>")).alias("tested"), "signature")
-        pairs = _proposed(rows, percent / 100, most, parts)
-        checked = _confirmed(pairs, compared_texts, shingle, percent).checkpoint()
-        if checked.isEmpty() and not first:
-            break
-        components = merge_components(components, checked.where("linked").select("a", "b"))
-        tested = tested.unionByName(checked.where("NOT linked").select("a", "b"))
-        most, first = 16 * most, False
+    alone = compared.select("id", F.col("id").alias("component"))
+    clusters = merge_components(alone, bands.select(F.col("first").alias("a"), F.col("id").alias("b")).where("a <> b").distinct())
+    members = _in_blocks(clusters, compared, bands, compared_texts.select("id", "bytes")).checkpoint()
+    parts = (members.agg(F.sum("bytes")).first()[0] or 0) // TASK_BYTES + 1
+    members = members.drop("bytes").withColumn("part", F.pmod("pair", F.lit(parts))).join(compared_texts.drop("bytes"), "id")
+    components = merge_components(alone, _linked(members, shingle, percent))
 
     smallest = components.groupBy("component").agg(F.min("id").alias("component_id"))
     groups = classes.drop("signature").join(components.join(smallest, "component").drop("component"), "id", "left")

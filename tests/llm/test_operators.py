@@ -13,12 +13,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from quarry.llm import neardup
 from quarry.llm.bit_codes import nearest_neighbours
 from quarry.llm.exact_topk import top_k_search
 from quarry.llm.language_model import score_texts
 from quarry.llm.licenses import find_licenses
 from quarry.llm.mixing import mix_sources, pivotal_rounding
-from quarry.llm.neardup import near_duplicates
+from quarry.llm.neardup import merge_components, near_duplicates
 from quarry.llm.packing import packed_pieces
 from quarry.llm.substrings import remove_repeated_passages
 from quarry.llm.token_files import Shard, compress, read_token_files, write_token_files
@@ -196,6 +197,39 @@ def test_near_duplicates_equal_brute_force(docs, rows, empty):
     assert near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("block", [16, 1024])
+def test_a_large_group_of_near_copies_lists_no_pairs(spark, monkeypatch, block):
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for _ in range(120):  # made up: most pairs lie just above or below the wanted similarity
+        words = list(base)
+        for _ in range(rng.randint(0, 6)):
+            del words[rng.randrange(len(words))]
+        texts.append(words)
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    made = []
+
+    def counted(components, links):
+        made.append(links.count())
+        return merge_components(components, links)
+
+    monkeypatch.setattr(neardup, "merge_components", counted)
+    monkeypatch.setattr(neardup, "BLOCK_TEXTS", block)
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id LONG, text STRING")
+    found = near_duplicates(docs, shingle=3, percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+    assert 1 < len(set(group)) < 100
+    blocks = -(-len(texts) // block)
+    assert made[-1] < blocks * len(texts)
+
+
 def test_mix_meets_the_targets_and_repeats(docs, empty):
     found = mix_sources(docs)
     rows = {r["doc_id"]: r for r in found.collect()}
