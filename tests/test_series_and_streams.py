@@ -20,6 +20,13 @@ def test_constant_series_has_a_row_without_statistics(spark):
     assert found["moving"]["statistic"] is not None
 
 
+def test_series_without_a_result_are_left_out(spark, tmp_path):
+    rows = [(s, f"01.{m:02d}.2020", v + m) for s, v in (("good", 5.0), ("negative", -20.0)) for m in range(1, 13)]
+    spark.createDataFrame(rows, "series_id STRING, month STRING, value DOUBLE").write.parquet(f"{tmp_path}/wage_series.parquet")
+    assert [r["series_id"] for r in wages.boxcox_lambda(spark, str(tmp_path)).collect()] == ["good"]
+    assert wages.adf_test(spark, str(tmp_path)).collect() == []
+
+
 def test_chosen_order_does_not_depend_on_the_unit():
     rng = np.random.default_rng(6)
     for _ in range(3):
