@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 
 from quarry.operators import arima
 from quarry.plans import spend_forecasts, streams, wages
@@ -27,6 +28,16 @@ def test_series_without_a_result_are_left_out(spark, tmp_path):
     assert wages.adf_test(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("job, lags", [("acf", 49), ("pacf", 48)])
+def test_correlogram_does_not_copy_a_series_for_each_lag(spark, tmp_path, job, lags):
+    rows = [(s, f"01.{m % 12 + 1:02d}.{2000 + m // 12}", 0.1 if s == "flat" else float(m * m % 17))
+            for s in ("flat", "moving") for m in range(70)]
+    spark.createDataFrame(rows, "series_id STRING, month STRING, value DOUBLE").write.parquet(f"{tmp_path}/wage_series.parquet")
+    found = getattr(wages, job)(spark, str(tmp_path))
+    assert "explode" not in found._jdf.queryExecution().toString()
+    assert [r["series_id"] for r in found.collect()] == ["moving"] * lags
+
+
 def test_chosen_order_does_not_depend_on_the_unit():
     rng = np.random.default_rng(6)
     for _ in range(3):
