@@ -54,6 +54,20 @@ def test_counts_and_best_matches_equal_all_pairs(items, names, monkeypatch, bloc
     assert {tuple(r)[:4]: r["jaccard"] for r in rows} == pytest.approx(expected) and len(rows) == len(expected) > 20
 
 
+@pytest.mark.parametrize("block", [1000, 7])
+def test_similar_pairs_equal_all_pairs_without_a_list_of_candidates(items, names, monkeypatch, capsys, block):
+    monkeypatch.setattr(matching, "BLOCK", block)
+    expected = {(*a[:2], *b[:2]): _jaccard(a[2], b[2]) for a, b in itertools.product(names, names)
+                if a[0] < b[0] and _jaccard(a[2], b[2]) >= 0.5}
+    for join in (matching.jaccard_pairs, matching.minhash_pairs):
+        pairs = join(items, "source", "key", "grams", 50)
+        pairs.explain()
+        assert "array_intersect" not in capsys.readouterr().out  # gram sets do not travel with pairs
+        found = {tuple(r)[:4]: r["shared"] / r["union"] for r in pairs.collect()}
+        assert found == pytest.approx({p: j for p, j in expected.items() if p in found})
+        assert len(found) == len(expected) or join is matching.minhash_pairs
+
+
 def test_minhash_finds_nearly_all_pairs_and_no_others(items):
     exact = set(map(tuple, matching.jaccard_pairs(items, "source", "key", "grams", 50).collect()))
     found = list(map(tuple, matching.minhash_pairs(items, "source", "key", "grams", 50).collect()))
