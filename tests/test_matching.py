@@ -68,6 +68,11 @@ def test_similar_pairs_equal_all_pairs_without_a_list_of_candidates(items, names
         assert len(found) == len(expected) or join is matching.minhash_pairs
 
 
+def test_items_are_copied_to_few_blocks(spark):
+    found = spark.range(30_000).selectExpr("IF(id % 2 = 0, 'x', 'y') AS source", "CAST(id AS STRING) AS key", "ARRAY(CAST(id % 9 AS STRING)) AS grams")
+    assert matching._block_pairs(found, "source", "key", ["grams"]).count() <= matching.BUSY_BLOCKS**2
+
+
 def test_minhash_finds_nearly_all_pairs_and_no_others(items):
     exact = set(map(tuple, matching.jaccard_pairs(items, "source", "key", "grams", 50).collect()))
     found = list(map(tuple, matching.minhash_pairs(items, "source", "key", "grams", 50).collect()))
