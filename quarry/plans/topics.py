@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators import lda
 from quarry.plans.recipes import recipe_terms
+from quarry.session import checkpoint_dir
 from quarry.sources import read_table
 
 TOPICS = 5
@@ -22,10 +23,12 @@ TOP_TERMS = 8
 
 
 @dataclass
-class TopicModel:
-    vocab: CountVectorizerModel
-    lda: LocalLDAModel
-    docs: DataFrame
+class TopicModels:
+    """Terms, packed documents and, for each number of topics, the term counts of each topic."""
+
+    vocabulary: list[str]
+    blocks: DataFrame
+    topics: list[np.ndarray]
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -33,35 +36,28 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return recipe_terms(spark, root).groupBy("recipe_id").agg(F.collect_list("term").alias("terms"))
 
 
-def fit_topics(spark: SparkSession, root: str, k: int = TOPICS, passes: int = PASSES) -> TopicModel:
-    """Binary term counts and a k-topic variational LDA with document and term priors 1/k."""
-    docs = documents(spark, root)
-    cv = CountVectorizer(inputCol="terms", outputCol="counts", binary=True, minDF=1.0,
-                         vocabSize=(1 << 31) - 1).fit(docs)
-    vec = cv.transform(docs).checkpoint(eager=True)
-    lda = LDA(k=k, maxIter=passes, seed=SEED, optimizer="online", featuresCol="counts",
-              docConcentration=[1.0 / k] * k, topicConcentration=1.0 / k, subsamplingRate=1.0,
-              learningOffset=1.0, optimizeDocConcentration=False,
-              topicDistributionCol="mix")
-    return TopicModel(cv, lda.fit(vec), vec)
-
-
-def mixtures(model: TopicModel) -> DataFrame:
-    out = model.lda.transform(model.docs)
-    return out.select("recipe_id", vector_to_array("mix").alias("mixture"))
+def fit_topics(spark: SparkSession, root: str, sizes: Sequence[int] = (TOPICS,), passes: int = PASSES) -> TopicModels:
+    """Variational topic models over binary term counts, with document and term priors 1 / topics."""
+    checkpoint_dir(spark)
+    docs = documents(spark, root).checkpoint()
+    counter = CountVectorizer(inputCol="terms", outputCol="counts", binary=True, minDF=1.0, vocabSize=(1 << 31) - 1)
+    vocabulary = sorted(counter.fit(docs).vocabulary)
+    blocks = lda.pack(docs.withColumnRenamed("recipe_id", "id"), vocabulary)
+    return TopicModels(vocabulary, blocks, lda.fit(blocks, len(vocabulary), sizes, passes, SEED))
 
 
 def recipe_topics(spark: SparkSession, root: str) -> DataFrame:
     """Topic mixture of each recipe with at least one term."""
-    return mixtures(fit_topics(spark, root))
+    model = fit_topics(spark, root)
+    return lda.mixtures(model.blocks, model.topics[0]).withColumnRenamed("id", "recipe_id")
 
 
 def topic_top_terms(spark: SparkSession, root: str) -> DataFrame:
     """The eight heaviest terms of each topic, weights normalised over the vocabulary."""
     model = fit_topics(spark, root)
-    mat = model.lda.topicsMatrix().toArray()
+    mat = model.topics[0].T
     mat = mat / mat.sum(axis=0, keepdims=True)
-    vocab = model.vocab.vocabulary
+    vocab = model.vocabulary
     rows = [(int(t), vocab[i], float(mat[i, t])) for t in range(mat.shape[1]) for i in range(len(vocab))]
     weights = spark.createDataFrame(rows, "topic int, term string, weight double")
     w = Window.partitionBy("topic").orderBy(F.col("weight").desc(), F.col("term").asc())
@@ -71,12 +67,10 @@ def topic_top_terms(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_count_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Training log-likelihood bound and perplexity for two to nine topics."""
-    rows = []
-    for k in SWEEP:
-        model = fit_topics(spark, root, k)
-        ll = float(model.lda.logLikelihood(model.docs))
-        lp = float(model.lda.logPerplexity(model.docs))
-        rows.append((k, ll, float(np.exp(lp))))
+    model = fit_topics(spark, root, SWEEP)
+    occurrences = model.blocks.agg(F.sum(F.size("ids") * F.col("length")).alias("n")).first()["n"]
+    found = lda.log_likelihood(model.blocks, model.topics)
+    rows = [(k, ll, float(np.exp(-ll / occurrences))) for k, ll in zip(SWEEP, found)]
     return spark.createDataFrame(rows, "k int, log_likelihood double, perplexity double")
 
 
